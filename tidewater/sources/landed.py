@@ -76,3 +76,11 @@ def split_plain(lines: DataFrame, fields: list[str], keep: tuple[str, ...] = ("f
     parts = F.split(F.col("line"), ",", len(fields))
     return lines.select(*keep, *[F.coalesce(F.get(parts, i), F.lit("")).alias(f)
                                  for i, f in enumerate(fields)])
+
+
+# Reference SQL (DuckDB) for the same CSV split: a list of fields of ``line``,
+# quotes removed and doubled quotes undone.
+CSV_FIELDS_SQL = (
+    "list_transform(regexp_extract_all(line || ',', '(\"(?:[^\"]|\"\")*\"|[^\",]*),', 1), "
+    "lambda f: CASE WHEN f LIKE '\"%\"' AND length(f) >= 2 THEN replace(f[2:-2], '\"\"', '\"') ELSE f END)"
+)
