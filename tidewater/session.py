@@ -43,3 +43,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     d = spark.sparkContext.getCheckpointDir()
     return d or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def shared_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder under the session's checkpoint folder, for stream state and table versions.
+
+    On a cluster the checkpoint folder must be set (``spark.checkpoint.dir``)
+    and shared by all executors.  Only a local session without one gets a
+    fresh temporary folder of its own.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="tidewater-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
+    return "/".join([root.rstrip("/"), *parts])
