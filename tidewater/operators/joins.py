@@ -29,6 +29,18 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_kept(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Like :func:`broadcast_checked`, keeping the checked rows in memory.
+
+    For a side that is expensive to compute (joins of joins), so the count
+    and the join read the same materialised rows instead of computing them
+    twice.  The rows stay cached for the session, which the size limit bounds.
+    """
+    kept = df.persist()
+    n = kept.limit(max_rows + 1).count()
+    return F.broadcast(kept) if n <= max_rows else kept
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Equality of ``keys`` on both sides where two NULLs count as equal.
 
@@ -44,10 +56,10 @@ def rows_not_in(rows: DataFrame, target: DataFrame, keys: list[str]) -> DataFram
     with a semi-join, so a large target is scanned once and never shuffled
     whole when the batch is small; repeats within ``rows`` survive.
     """
-    batch_keys = broadcast_checked(rows.select(*keys).distinct())
+    batch_keys = broadcast_kept(rows.select(*keys).distinct())
     tgt = target.select(*keys)
     stored = tgt.join(batch_keys, null_safe_condition(tgt, batch_keys, keys), "left_semi").distinct()
-    stored = broadcast_checked(stored)
+    stored = broadcast_kept(stored)
     return rows.join(stored, null_safe_condition(rows, stored, keys), "left_anti")
 
 
