@@ -6,7 +6,9 @@ below matter; locally ``local_session`` builds one with the same settings.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings the jobs are planned with: adaptive execution re-plans joins
 # and partition counts from runtime sizes and splits skewed partitions.
@@ -17,6 +19,9 @@ SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Where a local session without spark.checkpoint.dir remembers its own folder.
+LOCAL_ROOT = "tidewater.local.root"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`SQL_SETTINGS` to an existing session."""
@@ -39,25 +44,30 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    return d or spark.conf.get("spark.checkpoint.dir", None)
-
-
-def shared_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's checkpoint folder, for stream state and table versions.
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, exactly as configured.
 
-    On a cluster the checkpoint folder must be set (``spark.checkpoint.dir``)
-    and shared by all executors.  Only a local session without one gets a
-    fresh temporary folder of its own.
+    All executors must share it.  The path is the same in every session with
+    the same setting, so stream state below it survives a restart.  Only a
+    local session without the setting gets a fresh temporary folder.
     """
-    root = checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT, None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-        import tempfile
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    return "/".join([root.rstrip("/"), *parts])
+        spark.conf.set(LOCAL_ROOT, root)
+    return root.rstrip("/")
+
+
+def shared_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder under :func:`shared_root`, for stream state and table versions."""
+    return "/".join([shared_root(spark), *parts])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, where lost executors do not matter."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
