@@ -15,8 +15,9 @@ found unless every chunk has two differences.
 Documents with equal sets are merged before anything is paired.  Under each key,
 members are first paired only with the smallest and the largest id.  Pairs that
 the full sets confirm are joined to components, and only members of a key that
-are still in different components are compared with each other.  So a group of
-near copies gives links in proportion to its size.
+are still in different components are compared with each other, inside a
+join that passes on hardly any pair but links.  So a group of near copies gives links in
+proportion to its size.
 
 Null and wordless texts have an empty set and link with nothing.  A text with
 fewer words than a shingle counts as one shingle.  Rows that share a ``doc_id``
@@ -131,8 +132,8 @@ def _distance(a: str, b: str) -> str:
     return " + ".join(f"bit_count((({a}[{k}] ^ {b}[{k}]) + {largest}) & {spare})" for k in range(VALUES // PER_LONG))
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole shingle sets reach the similarity."""
+def _whole_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id``, ``shingles`` of the documents named in ``ids``."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,14 +144,40 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int)
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))],
                     ["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = documents.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id bigint, shingles array<bigint>")
+    return (documents.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(sets, "id bigint, shingles array<bigint>"))
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole shingle sets reach the similarity."""
+    found = _whole_sets(documents, pairs.select(F.explode(F.array("a", "b"))), size)
     both = (pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     return (both.where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
             .select("a", "b"))
 
 
+def _outlines(sets: DataFrame) -> DataFrame:
+    """What tells most dissimilar pairs apart inside a join: ``id``, ``outline``, ``lone`` and ``common``.
+
+    ``lone`` counts the shingles that no other set of ``sets`` has, ``common``
+    the others; ``outline`` has all shingles at half their length.
+    """
+    each = sets.select("id", F.explode("shingles").alias("s"))
+    counts = (each.join(each.groupBy("s").agg(F.count("*").alias("n")), "s").groupBy("id")
+              .agg(F.count_if(F.col("n") == 1).alias("lone"), F.count_if(F.col("n") > 1).alias("common")))
+    return counts.join(sets.select("id", F.expr("transform(shingles, s -> int(s & 2147483647)) outline")), "id")
+
+
+def _may_link(percent: int) -> str:
+    """SQL for whether members ``l`` and ``r`` of a key can reach the similarity, cheapest test first."""
+    common = "least(l.common, r.common)"
+    shared = "size(array_intersect(l.outline, r.outline))"
+    return (f"100 * {common} >= {percent} * ({common} + l.lone + r.lone)"
+            f" AND {_distance('l.signature', 'r.signature')} <= {MAX_DISTANCE}"
+            f" AND {100 + percent} * {shared} >= {percent - 1} * (size(l.outline) + size(r.outline))")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``doc_id``, ``text``.
 
@@ -183,10 +210,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
     rest = (members.where("members > 3").select("key", "id")
             .join(link_components(links).withColumnRenamed("node", "id"), "id", "left").select("key", "id", component))
     divided = rest.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    rest = rest.join(divided.select("key"), "key", "left_semi").join(signatures, "id")
+    rest = cut_lineage(rest.join(divided.select("key"), "key", "left_semi"))
+    outlines = _outlines(_whole_sets(documents, rest.select("id"), shingle_words))
+    rest = rest.join(signatures.join(outlines, "id"), "id")
     second = (rest.alias("l").join(rest.alias("r"), F.expr(
-        "l.key = r.key AND l.id < r.id AND l.component != r.component AND "
-        f"{_distance('l.signature', 'r.signature')} <= {MAX_DISTANCE}"))
+        f"l.key = r.key AND l.id < r.id AND l.component != r.component AND {_may_link(min_percent)}"))
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     second = cut_lineage(second)
     links = links.union(_confirmed(second, documents, shingle_words, min_percent))
