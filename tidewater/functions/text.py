@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Pairs of (accented letter, plain letter) for Latin letters.
 
-    Built by rule rather than listed: every code point from U+00C0 to U+024F
+    Built by rule rather than listed: every code point of the Latin blocks
     whose canonical decomposition is one ASCII letter followed only by
     combining marks maps to that letter.  Letters such as ``ø`` or ``ł`` that
     do not decompose are kept, as an accent-stripping collation keeps them.
     """
     accented, plain = [], []
-    for cp in range(0xC0, 0x250):
+    for cp in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         parts = unicodedata.normalize("NFD", ch)
         if (
@@ -37,6 +37,8 @@ def _accent_table() -> tuple[str, str]:
 
 
 ACCENTED, PLAIN = _accent_table()
+# Accents that stand as characters of their own; they have no plain letter and so are removed.
+COMBINING = "".join(map(chr, range(0x300, 0x370)))
 
 
 def col_of(c: Column | str) -> Column:
@@ -49,7 +51,7 @@ def match_key(c: Column | str) -> Column:
     Spaces and punctuation still count.  Used as a plain binary join or
     grouping key, so joins on it can be broadcast or hashed like any string.
     """
-    return F.translate(F.lower(col_of(c)), ACCENTED, PLAIN.lower())
+    return F.translate(F.lower(col_of(c)), ACCENTED + COMBINING, PLAIN.lower())
 
 
 def pad_area_code(c: Column | str) -> Column:
@@ -67,18 +69,18 @@ def strip_name_punctuation(c: Column | str) -> Column:
     return F.translate(col_of(c), ",.", "")
 
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def parse_int(c: Column | str) -> Column:
+def parse_int(c: Column | str, kind: str = "int") -> Column:
     """Integer from text: optional sign and digits once surrounding spaces go.
 
     ``2019.0``, the empty text and anything else give NULL instead of failing
-    the load; values outside the integer range also give NULL.
+    the load; values outside the range of ``kind`` also give NULL.
     """
     t = F.trim(col_of(c))
-    return F.when(t.rlike(_INTEGER), t.try_cast("int"))
+    return F.when(t.rlike(_INTEGER), t.try_cast(kind))
 
 
 def parse_number(c: Column | str) -> Column:

@@ -43,7 +43,7 @@ def flatten_report(landed: DataFrame) -> DataFrame:
         label_common_name("species_label").alias("common"),
         label_scientific_name("species_label").alias("scientific"),
         "location",
-        parse_int("location_id").cast("bigint").alias("location_id"),
+        parse_int("location_id", "bigint").alias("location_id"),
         "status",
         parse_int("assessed").alias("assessed"),
         parse_int("reference_group_id").alias("reference_group_id"),
