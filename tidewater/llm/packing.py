@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -47,7 +48,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, longest: in
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        encode = lambda words: [pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[:4 * len(e.ids)] if e.ids else b""
+        encode = lambda words: [array("I", e.ids).tobytes()
                                 for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         cache = WordCache(encode)
         end = end_id.to_bytes(4, "little")

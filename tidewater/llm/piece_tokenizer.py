@@ -157,7 +157,7 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
                 ids = tokenizer._chunk(chunk)
                 yield "".join([f"{i}," for i in ids]).encode(), tokenizer.decoded(ids)
 
-        cache = WordCache(code)
+        cache = WordCache(code, most_words=1_000_000)
         for batch in batches:
             rows = []
             for text in batch.column(1):

@@ -7,7 +7,7 @@ from typing import TypeVar
 
 T = TypeVar("T")
 # Words kept; a task starts afresh beyond this, and frequent words soon return.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_500_000
 
 
 class WordCache:
