@@ -148,10 +148,9 @@ def _whole_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             .mapInArrow(sets, "id bigint, shingles array<bigint>"))
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets reach the similarity."""
-    found = _whole_sets(documents, pairs.select(F.explode(F.array("a", "b"))), size)
-    both = (pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
+    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
     return (both.where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
             .select("a", "b"))
@@ -203,7 +202,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
     first = members.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")),
                                              F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("p"))
     first = cut_lineage(signed(first.select("p.*").where("a < b").distinct()))
-    links = cut_lineage(_confirmed(first, documents, shingle_words, min_percent))
+    sets = cut_lineage(_whole_sets(documents, members.select("id"), shingle_words))
+    links = cut_lineage(_confirmed(first, sets, min_percent))
 
     # With three members or fewer, the pairs above are all there are.
     component = F.coalesce("component", "id").alias("component")
@@ -211,13 +211,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
             .join(link_components(links).withColumnRenamed("node", "id"), "id", "left").select("key", "id", component))
     divided = rest.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     rest = cut_lineage(rest.join(divided.select("key"), "key", "left_semi"))
-    outlines = _outlines(_whole_sets(documents, rest.select("id"), shingle_words))
+    outlines = _outlines(sets.join(rest.select("id").distinct(), "id", "left_semi"))
     rest = rest.join(signatures.join(outlines, "id"), "id")
     second = (rest.alias("l").join(rest.alias("r"), F.expr(
         f"l.key = r.key AND l.id < r.id AND l.component != r.component AND {_may_link(min_percent)}"))
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     second = cut_lineage(second)
-    links = links.union(_confirmed(second, documents, shingle_words, min_percent))
+    links = links.union(_confirmed(second, sets, min_percent))
 
     class_of = classes.select(*same_set, F.col("id").alias("class_id"))
     # A doc_id with several texts joins their classes.
