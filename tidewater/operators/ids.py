@@ -1,10 +1,9 @@
-"""New ids for appended rows, assigned without funnelling rows through one task.
+"""Dense new ids for appended rows, assigned without funnelling rows through one task.
 
-A hash of a row's order columns picks one of a fixed number of series, and rows
-are numbered within their series.  Series take turns: with 4096 series, the first
-has ids 1, 4097, ... after the start, the second 2, 4098, ...  So ids are distinct
-and unused by construction, and depend on the rows alone, not on how they are
-spread over partitions.  They are not dense.
+Rows are range-partitioned on their order columns, numbered within each
+partition, and shifted by the row count of all earlier partitions.  Only the
+per-partition counts (one row per partition) are brought together, and they
+are broadcast back; the rows themselves stay spread over the cluster.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES = 4096
+from ..session import cut_lineage
 
 
 def next_id(existing: DataFrame, id_col: str = "id") -> int:
@@ -22,13 +21,17 @@ def next_id(existing: DataFrame, id_col: str = "id") -> int:
 
 
 def assign_ids(rows: DataFrame, id_col: str, start: int, order_cols: list[str]) -> DataFrame:
-    """``rows`` with a distinct ``id_col`` above ``start``.
+    """``rows`` with ``id_col`` = ``start`` + 1, 2, ... in the order of ``order_cols``.
 
-    Rows that differ in ``order_cols`` get the same ids every time; rows equal
-    in them may swap theirs.
+    ``order_cols`` must order the rows totally, so that ids do not depend on
+    partitioning and a recomputed partition gets the same ids.
     """
-    series = F.pmod(F.xxhash64(*order_cols), F.lit(SERIES))
-    nth = F.row_number().over(Window.partitionBy("_series").orderBy(*order_cols))
-    return (rows.withColumn("_series", series).withColumn("_nth", nth.cast("bigint"))
-            .withColumn(id_col, F.lit(start).cast("bigint") + (F.col("_nth") - 1) * SERIES + F.col("_series") + 1)
-            .drop("_series", "_nth"))
+    # Partition numbers are written down before use: computed twice, the rows and the counts could disagree on them.
+    ranged = cut_lineage(rows.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()))
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    counts = numbered.groupBy("_pid").agg(F.max("_rn").alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    out = numbered.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(id_col, (F.lit(start) + F.col("_off") + F.col("_rn")).cast("bigint")).drop(
+        "_pid", "_rn", "_off")
