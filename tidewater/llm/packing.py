@@ -23,6 +23,7 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -38,19 +39,24 @@ GROUP_PIECES = 16_384  # pieces packed together, on average
 STEP_TOKENS = 1 << 18  # tokens of a training step, about
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordCache:
+    """The ids of words under a tokenizer; a Python worker keeps them from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    return WordCache(lambda words: [array("I", e.ids).tobytes()
+                                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, longest: int) -> DataFrame:
     """Pieces of at most ``longest`` tokens: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        encode = lambda words: [array("I", e.ids).tobytes()
-                                for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        cache = WordCache(encode)
+        cache = _word_ids(definition)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[tuple] = []
