@@ -3,18 +3,20 @@
 A manifest row registers one source file by name with its area, method,
 rating, year, tier, reference and flag.  Every data line of a registered
 source is stamped with those values; measures are routed to bbmsy or ffmsy
-by the line's variable.  Re-importing a source replaces its earlier rows:
+by the line's variable.  Of several registrations of a source the latest counts.
+Re-importing a source replaces its earlier rows:
 the rows are written partitioned by source with dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, pad_area_code, parse_int, parse_number
 from ..operators.joins import broadcast_checked
-from ..sources.landed import STATUS_FIELDS, data_lines, split_csv
+from ..sources.landed import STATUS_FIELDS, data_lines, lines_of_kind, split_csv
+from ..sources.tables import Warehouse
 
 MANIFEST_COLUMNS = ["area_code", "source", "method", "rating", "year", "tier", "reference_id", "result_flag"]
 
@@ -25,10 +27,13 @@ def import_sources(manifest: DataFrame, landed: DataFrame, areas: DataFrame) ->
     ``series_year`` keeps the year written on the line; ``current_year`` is
     the manifest's year for the source.
     """
-    lines = (split_csv(data_lines(landed), STATUS_FIELDS).withColumnRenamed("year", "line_year")
-             .withColumn("source", base_name("file_name")))
-    reg = broadcast_checked(manifest.select(*MANIFEST_COLUMNS).dropDuplicates(["source"])
-                            .withColumn("_area_code", pad_area_code("area_code")))
+    latest = (manifest.groupBy("source")
+              .agg(F.max_by(F.struct(*[c for c in MANIFEST_COLUMNS if c != "source"]), "registration_id").alias("r")))
+    reg = broadcast_checked(latest.select("source", "r.*").withColumn("_area_code", pad_area_code("area_code")))
+    registered = (data_lines(lines_of_kind(landed, "status")).withColumn("source", base_name("file_name"))
+                  .join(reg.select("source"), "source", "left_semi"))
+    lines = (split_csv(registered, STATUS_FIELDS, keep=("file_name", "line_no", "source"))
+             .withColumnRenamed("year", "line_year"))
     a = broadcast_checked(areas.select(F.col("ar_code").alias("_area_code"), F.col("id").alias("area_id")))
     rows = lines.join(reg, "source", "inner").join(a, "_area_code", "left")
     variable = F.lower("variable")
@@ -47,3 +52,9 @@ def write_imported(rows: DataFrame, path: str) -> None:
     """Write imported rows, replacing the rows of every source present in ``rows``."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source").parquet(path))
+
+
+def import_registered_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all registered sources that have landed, with what the register says of them."""
+    wh = Warehouse(spark, data_dir)
+    return import_sources(wh.registered_sources, wh.landed_lines, wh.fishing_areas)
