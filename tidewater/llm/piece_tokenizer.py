@@ -19,6 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import ahocorasick
@@ -140,6 +141,19 @@ class PieceTokenizer:
         return self.decoded(ids).removeprefix(b" ").decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def _coded_chunks(model: bytes) -> WordCache:
+    """Chunks as decimal ids and as decoded text; a Python worker keeps them from one task to the next."""
+    tokenizer = PieceTokenizer(model)
+
+    def code(chunks: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        for chunk in chunks:
+            ids = tokenizer._chunk(chunk)
+            yield "".join([f"{i}," for i in ids]).encode(), tokenizer.decoded(ids)
+
+    return WordCache(code, most_words=1_000_000)
+
+
 def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
     """Encodes and decodes every text; null counts as empty.
 
@@ -150,18 +164,11 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(model)
-
-        def code(chunks: list[str]) -> Iterator[tuple[bytes, bytes]]:
-            for chunk in chunks:
-                ids = tokenizer._chunk(chunk)
-                yield "".join([f"{i}," for i in ids]).encode(), tokenizer.decoded(ids)
-
-        cache = WordCache(code, most_words=1_000_000)
+        cache = _coded_chunks(model)
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                parts = cache.look_up(tokenizer.chunks(text.as_py() or ""))
+                parts = cache.look_up(PieceTokenizer.chunks(text.as_py() or ""))
                 ids = b"".join([p[0] for p in parts])
                 decoded = b"".join([p[1] for p in parts]).removeprefix(b" ")
                 rows.append((ids.count(b","), hashlib.sha256(ids[:-1]).hexdigest(), hashlib.sha256(decoded).hexdigest()))
