@@ -44,6 +44,20 @@ def test_forest_and_blocks(spark, monkeypatch):
     assert sum(f[1] for f in found.values()) >= 0.9 * sum(e[1] for e in expected.values())
 
 
+def test_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF", 100)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1000] = vectors[0] + rng.normal(size=(1000, 64)) * 0.175 * np.linalg.norm(vectors[0]) / 8
+    vectors = vectors.astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(rows).collect()}
+    assert expected.sum() > 500_000
+    assert [found[i] for i in range(3000)] == expected.tolist()
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert near_duplicate_vectors(empty).count() == 0

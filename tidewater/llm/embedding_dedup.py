@@ -2,7 +2,9 @@
 
 A tree splits the vectors again and again by a random direction.  Vectors near
 the middle of a split go to both sides, so that close ones seldom part, and
-several trees make up for those that do.  The splits are fitted on a bounded
+several trees make up for those that do.  How near follows from the distance
+that linked vectors can have.  Where that band would hold much of a node, as
+in a large group of near copies, the node is not split.  The splits are fitted on a bounded
 sample; all vectors are then led to their leaves.  Within each leaf all pairs are
 compared by cosine in double precision.  A pair that meets in several leaves is
 counted in the first one only, and each leaf returns counts and components, not
@@ -23,6 +25,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ from tidewater.session import cut_lineage
 from tidewater.sources.tables import table_path
 
 TREES = 8
-SPILL = 0.06  # share of a split's vectors on either side of the middle that go both ways
+MOST_SHARED = 1 / 3  # share of a node's vectors that may go both ways; with more, it stays whole
 LEAF = 500  # vectors in a leaf, about
 SAMPLE = 20_000  # vectors that the splits are fitted on
 LEAST_PER_LEAF = 16  # of the sample; bounds the depth
@@ -45,7 +48,10 @@ class Forest:
     trees: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, seed: int = 17) -> Forest:
+    def fit(cls, sample: np.ndarray, depth: int, min_cosine: float, seed: int = 17) -> Forest:
+        # Half the largest distance of linked vectors, which is also the standard deviation of half their
+        # distance along a direction.
+        band = np.sqrt(max(2 - 2 * min_cosine, 0)) / 2
         rng = np.random.default_rng(seed)
         trees = []
         for _ in range(TREES):
@@ -53,9 +59,12 @@ class Forest:
             for level in range(depth):
                 directions = rng.normal(size=(2**level, sample.shape[1]))
                 place = np.einsum("ij,ij->i", sample[rows], directions[node])
-                bounds = np.zeros((2**level, 2))
+                bounds = np.full((2**level, 2), np.inf)  # a node that stays whole goes left
                 for n in np.unique(node):
-                    bounds[n] = np.quantile(place[node == n], [0.5 - SPILL, 0.5 + SPILL])
+                    own = place[node == n]
+                    middle = np.median(own)
+                    if np.mean(np.abs(own - middle) <= band) <= MOST_SHARED:
+                        bounds[n] = middle - band, middle + band
                 levels.append((directions, bounds[:, 0], bounds[:, 1]))
                 node = 2 * node + (place >= bounds[node].mean(1))
             trees.append(levels)
@@ -104,21 +113,32 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1)
 
 
+def _first_meetings(leaf: int, leaves: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which of the pairs ``left``, ``right`` have no leaf before ``leaf`` in common."""
+    owner, place = np.asarray(pc.list_parent_indices(leaves)), np.asarray(leaves.flatten())
+    owner, place = owner[place < leaf], place[place < leaf]
+    _, which, held = np.unique(place, return_inverse=True, return_counts=True)
+    rank = np.empty(len(held), int)
+    rank[np.argsort(-held)] = np.arange(len(held))  # the fullest leaves first, as they settle most pairs
+    which = rank[which]
+    new = np.arange(len(left))
+    for first in range(0, np.count_nonzero(held > 1), 64):
+        here = (which >= first) & (which < first + 64)
+        marks = np.zeros(len(leaves), np.uint64)
+        np.bitwise_or.at(marks, owner[here], np.uint64(1) << (which[here] - first).astype(np.uint64))
+        new = new[marks[left[new]] & marks[right[new]] == 0]
+    return new
+
+
 def _compare(leaf: int, a: pa.Table, b: pa.Table, same: bool, least: float) -> pa.Table:
     """Links between two blocks of a leaf: for each vector, those not met in an earlier leaf, and its component."""
     ids = np.concatenate([np.asarray(a["id"]), [] if same else np.asarray(b["id"])]).astype(np.int64)
     sizes = np.concatenate([np.asarray(a["copies"]), [] if same else np.asarray(b["copies"])]).astype(np.int64)
     near = _matrix(a["unit"]) @ _matrix(b["unit"]).T >= least
     left, right = np.nonzero(np.triu(near, 1) if same else near)
-    places = a["leaves"].to_pylist() + ([] if same else b["leaves"].to_pylist())
-    padded = np.full((len(places), max(map(len, places), default=0)), -1)
-    for n, own in enumerate(places):
-        padded[n, :len(own)] = own
     right = right if same else right + len(a)
-    new = np.ones(len(left), bool)  # whether this is the first leaf that both are in
-    for k in range(padded.shape[1]):
-        earlier = padded[left, k]
-        new &= ~((earlier >= 0) & (earlier < leaf) & (padded[right] == earlier[:, None]).any(1))
+    leaves = pa.concat_tables([a] if same else [a, b])["leaves"].combine_chunks()
+    new = _first_meetings(leaf, leaves, left, right)
     links = np.bincount(left[new], sizes[right[new]], len(ids)) + np.bincount(right[new], sizes[left[new]], len(ids))
     label = ids.copy()
     while True:
@@ -145,7 +165,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> Data
     fitted = np.array([u.as_py() for u, n in zip(sample, lengths) if n == width]).reshape(-1, width)
     total = max(classes.count(), 1)
     depth = max(0, min(ceil(log2(total / LEAF)), int(log2(max(len(fitted), 1) / LEAST_PER_LEAF)) if len(fitted) else 0))
-    forest = Forest.fit(fitted, depth)
+    forest = Forest.fit(fitted, depth, min_cosine)
 
     def led(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
