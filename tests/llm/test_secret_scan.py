@@ -17,12 +17,24 @@ def by_form(text):
     return sorted(found)
 
 
+def least_bits(window):
+    if re.fullmatch("[0-9a-fA-F]+", window):
+        return 2.7
+    digit, lower, upper = (re.search(kind, window) for kind in ("[0-9]", "[a-z]", "[A-Z]"))
+    if digit and window.isalnum() and not (lower and upper):
+        return 3.2
+    return 3.48 if digit and lower and upper else 3.8
+
+
 def random_part(s):
-    """First and last place that a window of 20 characters covers with enough entropy, counted afresh each time."""
-    limit = 3.0 if re.fullmatch("(?i)[0-9a-f]+", s) else 3.8
+    """What windows of 20 characters with enough entropy cover, counted afresh each time, up to the next separators."""
     hits = [i for i in range(len(s) - 19)
-            if -sum(p * math.log2(p) for c in set(s[i:i + 20]) for p in [s[i:i + 20].count(c) / 20]) >= limit - 1e-12]
-    return (hits[0], hits[-1] + 20) if hits else None
+            if -sum(p * math.log2(p) for c in set(s[i:i + 20]) for p in [s[i:i + 20].count(c) / 20])
+            >= least_bits(s[i:i + 20]) - 1e-12]
+    if not hits:
+        return None
+    start, end = hits[0], hits[-1] + 20
+    return start - len(re.split("[/_-]", s[:start])[-1]), end + len(re.split("[/_-]", s[end:])[0])
 
 
 def scan(spark, texts):
@@ -47,11 +59,23 @@ def test_random_strings(spark):
     # Made-up keys: fully random, random in part, and hardly random.
     keys = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(30)]
     keys += ["x1" * 15 + k[:24] + "y2" * 15 for k in keys[:10]] + ["DEADBEEF01" * 3, "x1" * 20]
+    keys += ["x1" * 15 + "/" + k[:24] + "-" + "y2" * 15 for k in keys[:10]]
     for key, spans in zip(keys, scan(spark, [f"see {key} here" for key in keys])):
         part = random_part(key) if re.search("[0-9]", key) else None
         assert spans == ([(4 + part[0], 3, 4 + part[1], "random")] if part else [])
 
 
+def test_random_strings_of_every_kind_are_found_whole(spark):
+    rng = random.Random(6)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    # Made-up keys of one case with digits, of both cases with digits, and hexadecimal in capitals.
+    keys = ["".join(rng.choice(kind) for _ in range(n)) for n in (20, 24, 32) for _ in range(60)
+            for kind in (lower + digits, lower.upper() + digits, lower + lower.upper() + digits, "ABCDEF" + digits)]
+    keys = [key for key in keys if re.search("[0-9]", key) and re.search("[A-Za-z]", key)]
+    whole = [spans == [(4, 3, 4 + len(key), "random")] for key, spans in zip(keys, scan(spark, [f"see {k} here" for k in keys]))]
+    assert sum(whole) >= 0.99 * len(keys)
+
+
 def test_allow_list_and_odd_texts(spark):
     texts = [None, "", "f81d4fae-7dec-11d0-a765-00a0c91e6bf6", "Rechtsschutzversicherungsgesellschaften",
              "sha256-aZ3kQ9xW7bN5mC1vR8tY2uP", "EXAMPLEaZ3kQ9xW7bN5mC1vR8tY2uP"]

@@ -5,9 +5,10 @@ Three patterns find credentials by form: a value assigned to a name such as
 of letters, digits and a few signs are candidates if they mix letters and
 digits.  A window slides over each candidate and the Shannon entropy of the
 characters in it is kept up to date from their counts, which change by one
-character that enters and one that leaves.  Hexadecimal candidates use other
-limits than mixed ones, as they have fewer characters to choose from.
-A candidate is reported from its first to its last window over the limit, unless
+character that enters and one that leaves.  The limit depends on the kinds of
+characters in the window, as random strings of fewer kinds have less entropy.
+A candidate is reported from its first to its last window over the limit, and on
+to the next separator on either side, unless
 it overlaps a credential found by form or matches the allow-list.
 
 Positions count code points from 0, ends are exclusive.  Null texts count as
@@ -33,7 +34,13 @@ KINDS = [*FORMS, "random"]
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
-MIN_BITS = {"hexadecimal": 3.0, "mixed": 3.8}  # entropy of a window, of at most 4 and 4.3 bits
+# Entropy that 999 of 1,000 random windows reach, by the pattern of the window; the first that fits counts.
+MIN_BITS = {
+    r"^[0-9a-fA-F]+$": 2.7,
+    r"^(?=.*[0-9])([a-z0-9]+|[A-Z0-9]+)$": 3.2,
+    r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])": 3.48,
+}
+WORD_BITS = 3.8  # for all other windows, which are mostly words with separators
 
 # Strings that look random but are public by nature, or stand in for a secret.
 ALLOWED = (
@@ -64,9 +71,12 @@ def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
 
 def _random_part(candidate: Column) -> Column:
     """Start and end of the part of a candidate that its windows find random; null if there is none."""
-    codes = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    letters = F.split(candidate, "")
+    codes = F.transform(letters, lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     weight = F.expr(f"transform(sequence(0, {WINDOW}), n -> if(n = 0, 0d, n * log2(n)))")
-    limit = F.when(candidate.rlike("^(?i)[0-9a-f]+$"), MIN_BITS["hexadecimal"]).otherwise(MIN_BITS["mixed"])
+
+    def limit(window: Column) -> Column:
+        return F.coalesce(*(F.when(window.rlike(pattern), bits) for pattern, bits in MIN_BITS.items()), F.lit(WORD_BITS))
 
     def slide(s: Column, i: Column) -> Column:
         enters, leaves = s["codes"][i], F.when(i >= WINDOW, F.get(s["codes"], i - WINDOW)).otherwise(-1)
@@ -75,18 +85,26 @@ def _random_part(candidate: Column) -> Column:
         before = s["counts"][enters] - (enters == leaves).cast("int")
         total = left - s["weight"][before] + s["weight"][before + 1]
         counts = F.transform(s["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int"))
-        found = (i >= WINDOW - 1) & (F.log2(F.lit(WINDOW)) - total / WINDOW >= s["limit"])
-        return F.struct(s["codes"].alias("codes"), s["weight"].alias("weight"), s["limit"].alias("limit"),
+        bits = F.log2(F.lit(WINDOW)) - total / WINDOW
+        window = F.array_join(F.slice(s["letters"], i - WINDOW + 2, WINDOW), "")
+        found = (i >= WINDOW - 1) & (bits >= min(MIN_BITS.values())) & (bits >= limit(window))
+        return F.struct(s["codes"].alias("codes"), s["weight"].alias("weight"), s["letters"].alias("letters"),
                         counts.alias("counts"), total.alias("sum"),
                         F.when(found, F.coalesce(s["start"], i - WINDOW + 1)).otherwise(s["start"]).alias("start"),
                         F.when(found, i + 1).otherwise(s["end"]).alias("end"))
 
     none = F.lit(None).cast("int")
-    state = F.struct(codes.alias("codes"), weight.alias("weight"), limit.alias("limit"),
+    state = F.struct(codes.alias("codes"), weight.alias("weight"), letters.alias("letters"),
                      F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"),
                      none.alias("start"), none.alias("end"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), state, slide,
-                       lambda s: F.when(s["start"].isNotNull(), F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+
+    def widened(s: Column) -> Column:
+        before = F.regexp_extract(F.substring(candidate, F.lit(1), s["start"]), "[^/_-]*$", 0)
+        after = F.regexp_extract(F.substring(candidate, s["end"] + 1, F.length(candidate)), "^[^/_-]*", 0)
+        return F.when(s["start"].isNotNull(), F.struct((s["start"] - F.length(before)).alias("start"),
+                                                       (s["end"] + F.length(after)).alias("end")))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), state, slide, widened)
 
 
 def _random_strings(text: Column, allowed: tuple[str, ...]) -> Column:
