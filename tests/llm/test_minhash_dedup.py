@@ -71,3 +71,11 @@ def test_odd_rows(spark):
     found = sorted((tuple(r) for r in near_duplicates(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert found == [(7, 2, 7, True), (7, 2, 7, True), (9, 2, 7, False), (None, 2, None, True)]
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_pairs_at_the_threshold_link(spark):
+    # In each pair, 40 of 50 different words are shared.
+    words = lambda n, kinds: " ".join(f"{kind}{n}x{k}" for kind, count in kinds for k in range(count))
+    rows = [(2 * n + side, words(n, [("both", 40), (own, 5)])) for n in range(4000) for side, own in enumerate(["left", "right"])]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle_words=1, min_percent=80)
+    assert found.where("kept").count() == 4000

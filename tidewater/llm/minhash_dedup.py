@@ -2,15 +2,16 @@
 
 A document's set holds its distinct runs of a few words, without regard to the
 case of A-Z.  From the set come 40 MinHash values of 14 bits each.  The values
-at which two signatures differ are their distance; for sets as similar as the
-threshold, each value differs with a chance of 0.15.
+at which two signatures differ are their distance; for sets that share 85 percent
+of their union, each value differs with a chance of 0.15.
 
 The signature is cut into 8 chunks of 5 values.  Two signatures at distance 15
 or less agree, by the pigeonhole principle, in some chunk up to one value.  So
 each signature is filed under every chunk with each one of its values left out,
-and all pairs within that distance meet under a common key.  A pair at the
-threshold lies farther apart about once in 10,000 times, and even then it is
-found unless every chunk has two differences.
+and all pairs within that distance meet under a common key.  A pair at 85 percent lies
+farther apart about once in 10,000 times, one at 80 percent 3 times in 1,000, and
+even then it meets unless every chunk has two differences.  Pairs that met are
+passed over by their distance only where it all but rules out the similarity.
 
 Documents with equal sets are merged before anything is paired.  Under each key,
 members are first paired only with the smallest and the largest id.  Pairs that
@@ -28,6 +29,7 @@ is kept.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,6 @@ from tidewater.sources.tables import table_path
 
 VALUES, VALUE_BITS = 40, 14
 CHUNK = 5  # values in a chunk, of which one may differ
-MAX_DISTANCE = 2 * (VALUES // CHUNK) - 1
 PER_LONG, LANE = 4, VALUE_BITS + 1  # values in a 64-bit number, each below a spare bit
 
 _U = np.uint64
@@ -132,6 +133,12 @@ def _distance(a: str, b: str) -> str:
     return " + ".join(f"bit_count((({a}[{k}] ^ {b}[{k}]) + {largest}) & {spare})" for k in range(VALUES // PER_LONG))
 
 
+def _farthest(percent: int) -> int:
+    """A distance that pairs of the similarity hardly ever exceed: 5.5 standard deviations above their mean."""
+    differ = 1 - percent / 100
+    return ceil(VALUES * differ + 5.5 * sqrt(VALUES * differ * (1 - differ)))
+
+
 def _whole_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``id``, ``shingles`` of the documents named in ``ids``."""
 
@@ -173,7 +180,7 @@ def _may_link(percent: int) -> str:
     common = "least(l.common, r.common)"
     shared = "size(array_intersect(l.outline, r.outline))"
     return (f"100 * {common} >= {percent} * ({common} + l.lone + r.lone)"
-            f" AND {_distance('l.signature', 'r.signature')} <= {MAX_DISTANCE}"
+            f" AND {_distance('l.signature', 'r.signature')} <= {_farthest(percent)}"
             f" AND {100 + percent} * {shared} >= {percent - 1} * (size(l.outline) + size(r.outline))")
 
 
@@ -198,7 +205,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
     members = cut_lineage(keys.join(shared, "key"))
     signed = lambda pairs: (pairs.join(signatures.toDF("a", "signature_a"), "a")
                             .join(signatures.toDF("b", "signature_b"), "b")
-                            .where(f"{_distance('signature_a', 'signature_b')} <= {MAX_DISTANCE}").select("a", "b"))
+                            .where(f"{_distance('signature_a', 'signature_b')} <= {_farthest(min_percent)}").select("a", "b"))
     first = members.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")),
                                              F.struct(F.col("id").alias("a"), F.col("high").alias("b")))).alias("p"))
     first = cut_lineage(signed(first.select("p.*").where("a < b").distinct()))
