@@ -2,7 +2,8 @@
 
 Each line with a word is held against five rules: it is a row of menu entries,
 it is full of signs, it says most words twice in a row, it is short without
-closing punctuation, or it is a known page notice.  Lines that fail are taken out.  A document is rejected when the
+closing punctuation, or known page notices make up much of it; a long line that
+only mentions one stays.  Lines that fail are taken out.  A document is rejected when the
 failed lines held more than a set share of its text, when it has too few words,
 or when too many of its words lie in passages that it repeats.
 
@@ -48,6 +49,7 @@ class LineRules:
     menu_words: int = 4  # a line with a separator for every so many words is a menu
     max_signs: int = 12  # share of a line's characters that are signs
     max_echoes: int = 30  # share of a line's words that only repeat the word before
+    max_notice: int = 20  # share of a line's words in page notices
     open_words: int = 4  # a line of fewer words needs closing punctuation
 
 
@@ -89,7 +91,12 @@ def _failed_lines(texts: TextSlice, words: Words, lines: Lines, n_words: np.ndar
     stutter = echoes * 100 > n_words * rules.max_echoes
     text = pa.LargeStringArray.from_buffers(
         len(lines), pa.py_buffer(np.append(lines.starts, len(texts.data)).astype(np.int64)), pa.py_buffer(texts.data))
-    notice = pc.match_substring_regex(text, "|".join(PAGE_NOTICES), ignore_case=True).to_numpy(zero_copy_only=False)
+    notice = np.array(pc.match_substring_regex(text, "|".join(PAGE_NOTICES), ignore_case=True))
+    at = np.flatnonzero(notice)
+    suspect = text.take(pa.array(at))
+    said = sum((len(phrase.split()) * pc.count_substring(suspect, phrase, ignore_case=True).to_numpy(zero_copy_only=False)
+                for phrase in PAGE_NOTICES), np.zeros(len(at), np.int64))
+    notice[at] = said * 100 > n_words[at] * rules.max_notice
     return visible & (menu | noisy | unclosed | stutter | notice)
 
 
