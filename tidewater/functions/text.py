@@ -50,8 +50,11 @@ def match_key(c: Column | str) -> Column:
 
     Spaces and punctuation still count.  Used as a plain binary join or
     grouping key, so joins on it can be broadcast or hashed like any string.
+    Most texts are ASCII, which has no accents, and skip their slow replacement.
     """
-    return F.translate(F.lower(col_of(c)), ACCENTED + COMBINING, PLAIN.lower())
+    lowered = F.lower(col_of(c))
+    return (F.when(F.octet_length(lowered) == F.char_length(lowered), lowered)
+            .otherwise(F.translate(lowered, ACCENTED + COMBINING, PLAIN.lower())))
 
 
 def pad_area_code(c: Column | str) -> Column:
