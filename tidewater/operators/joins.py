@@ -9,11 +9,11 @@ where adaptive execution can still split skewed partitions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 # Largest number of rows a side may have to be shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -30,44 +30,31 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def broadcast_kept(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Like :func:`broadcast_checked`, keeping the checked rows in memory.
+    """Like :func:`broadcast_checked`, for a side that is expensive to compute, such as joins of joins.
 
-    For a side that is expensive to compute (joins of joins), so the count
-    and the join read the same materialised rows instead of computing them
-    twice.  The rows stay cached for the session, which the size limit bounds.
+    It is computed once and written to the shared checkpoint folder, which the
+    count and the join both read.  Nothing stays in the executors' memory.
     """
-    kept = df.persist()
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    return broadcast_checked(cut_lineage(df), max_rows)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Equality of ``keys`` on both sides where two NULLs count as equal.
+def null_safe_key(keys: list[str]) -> Column:
+    """One join key for several columns, under which two NULLs are equal.
 
-    Spark plans ``<=>`` keys as a hash or sort-merge equi-join, not a loop.
+    A struct is never NULL itself.  Joining on it is a plain hash join on one key, where
+    ``<=>`` on each column would make Spark build two keys and two runtime filters per column.
     """
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+    return F.struct(*keys)
 
 
 def rows_not_in(rows: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``rows`` whose ``keys`` match no row of ``target``, NULLs equal.
 
-    The keys of ``target`` are first narrowed to those present in ``rows``
-    with a semi-join, so a large target is scanned once and never shuffled
-    whole when the batch is small; repeats within ``rows`` survive.
-    """
-    batch_keys = broadcast_kept(rows.select(*keys).distinct())
-    tgt = target.select(*keys)
-    stored = tgt.join(batch_keys, null_safe_condition(tgt, batch_keys, keys), "left_semi").distinct()
-    stored = broadcast_kept(stored)
-    return rows.join(stored, null_safe_condition(rows, stored, keys), "left_anti")
-
-
-def flag_matches(df: DataFrame, keys_df: DataFrame, on: list[str], flag: str = "matched") -> DataFrame:
-    """``df`` with a boolean column telling whether its ``on`` keys occur in ``keys_df``.
-
-    ``keys_df`` is reduced to distinct keys first, so the left join adds no rows.
+    ``target`` is first narrowed to the keys present in ``rows`` with a semi-join,
+    so a large target is scanned once and never shuffled whole when the batch is
+    small.  ``rows`` is computed once; repeats within it survive.
     """
-    marks = keys_df.select(*on).distinct().withColumn(flag, F.lit(True))
-    out = df.join(broadcast_checked(marks), on, "left")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    rows = cut_lineage(rows.withColumn("_key", null_safe_key(keys)))
+    batch_keys = broadcast_checked(rows.select("_key").distinct())
+    stored = target.select(null_safe_key(keys).alias("_key")).join(batch_keys, "_key", "left_semi")
+    return rows.join(broadcast_kept(stored.distinct()), "_key", "left_anti").drop("_key")

@@ -6,8 +6,7 @@ row carrying the canonical value for species that some synonym changes.  The
 lookups differ in which value they key on and in what counts as a change, and
 so give different answers; each is its own function.
 
-All of them are joins between two dimensions, with the synonym side checked
-for size and broadcast.
+All of them are joins between two dimensions.
 """
 
 from __future__ import annotations
@@ -20,7 +19,10 @@ from .joins import broadcast_checked
 
 
 def _species_with_synonyms(species: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Each species joined to each of its synonyms, or once with NULL synonym columns."""
+    """Each species joined to each of its synonyms, or once with NULL synonym columns.
+
+    Spark knows the sizes of both tables, so it decides whether to broadcast one.
+    """
     s = species.select(
         F.col("id").alias("s_id"), F.col("st_code").alias("s_code"),
         F.col("scientific_name").alias("s_name"), F.col("english_name").alias("s_common"),
@@ -31,7 +33,7 @@ def _species_with_synonyms(species: DataFrame, synonyms: DataFrame) -> DataFrame
         F.col("syn_3code").alias("u_code"), F.col("syn_scientific_name").alias("u_name"),
         F.col("syn_common_name").alias("u_common"),
     )
-    return s.join(broadcast_checked(u), s["s_id"] == u["u_stock"], "left")
+    return s.join(u, s["s_id"] == u["u_stock"], "left")
 
 
 def _differs(a: str, b: str):
