@@ -42,7 +42,8 @@ def _resolve_in_group(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     return keyed.join(lk, ["_k_name", "_grp"], "left")
 
 
-def _unmatched_in_group(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def unmatched_in_group(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Lines whose species has no row in ``lookup`` within their group."""
     lk = broadcast_checked(lookup.select(name_key("name").alias("_k_name"), F.col("isscaap").alias("_grp"))
                            .distinct())
     keyed = lines.withColumn("_k_name", name_key("scientific_name"))
@@ -89,7 +90,7 @@ def unmatched_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result-file line whose species finds no match within its group."""
     wh = Warehouse(spark, data_dir)
     lines = result_lines(wh.landed_lines, wh.species_groups)
-    out = _unmatched_in_group(lines, name_lookup(wh.species, wh.species_synonyms))
+    out = unmatched_in_group(lines, name_lookup(wh.species, wh.species_synonyms))
     return out.select("file_name", "line_no", "scientific_name", "group_name")
 
 
@@ -166,7 +167,7 @@ def unmatched_status_names(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     lines = status_lines(wh.landed_lines, wh.species_groups)
     lookup = regrouped_name_lookup(wh.species, wh.species_synonyms, wh.group_overrides)
-    return _unmatched_in_group(lines, lookup).select("file_name", "line_no", "scientific_name", "group_name")
+    return unmatched_in_group(lines, lookup).select("file_name", "line_no", "scientific_name", "group_name")
 
 
 def status_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
