@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 import re
@@ -88,3 +89,11 @@ def test_redaction(spark):
     found = redact_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, spans int"))
     assert sorted(map(tuple, found.collect())) == [
         (1, "user bob [SECRET] ok", 5), (2, '[SECRET]" é', None), (3, None, 1), (4, "clean", 1)]
+
+
+def test_one_long_random_run_is_found_whole(spark):
+    # made-up binary data, as an image embedded in a page would be
+    run = base64.b64encode(random.Random(1).randbytes(30_000)).decode()
+    docs = spark.createDataFrame([(f"<img src='data:{run}'>",)], "text string")
+    spans = docs.select(secret_spans(F.col("text")).alias("spans")).first()["spans"]
+    assert [(s["kind"], s["start"], s["end"]) for s in spans] == [("random", 15, 15 + len(run))]

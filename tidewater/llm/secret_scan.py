@@ -34,6 +34,7 @@ KINDS = [*FORMS, "random"]
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+BLOCK = 256  # matches gathered together
 # Entropy that 999 of 1,000 random windows reach, by the pattern of the window; the first that fits counts.
 MIN_BITS = {
     r"^[0-9a-fA-F]+$": 2.7,
@@ -51,10 +52,14 @@ ALLOWED = (
 
 
 def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
-    """Start and end of the pattern's matches, left to right, whose ``group`` has ``least`` characters or more."""
+    """Start and end of the pattern's matches, left to right, whose ``group`` has ``least`` characters or more.
+
+    A text can have very many.  They are gathered in blocks, as adding to a list copies it.
+    """
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
 
     def add(seen: Column, part: Column) -> Column:
         start = seen["at"] + part["gap"]
@@ -63,40 +68,57 @@ def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.array_append(seen["found"], found))
                         .otherwise(seen["found"]).alias("found"))
 
-    none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
-    found = F.aggregate(F.filter(parts, lambda p: p["hit"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda seen: seen["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    def placed(blocks: Column) -> Column:
+        def size(block: Column) -> Column:
+            return F.aggregate(block, F.lit(0), lambda total, p: total + p["gap"] + F.length(p["hit"]))
+
+        def of_block(sizes: Column) -> Column:
+            def found(block: Column, number: Column) -> Column:
+                before = F.aggregate(F.slice(sizes, 1, number), F.lit(0), lambda total, n: total + n)
+                return F.aggregate(block, F.struct(before.alias("at"), none.alias("found")), add, lambda seen: seen["found"])
+
+            return F.flatten(F.transform(blocks, found))
+
+        return given(F.transform(blocks, size), of_block)
+
+    def in_blocks(hits: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / BLOCK).cast("int")),
+                           lambda n: F.slice(hits, n * BLOCK + 1, BLOCK))
+
+    hits = F.filter(parts, lambda p: p["hit"].isNotNull())
+    return F.when(text.rlike(pattern), given(given(hits, in_blocks), placed)).otherwise(none)
 
 
 def _random_part(candidate: Column) -> Column:
-    """Start and end of the part of a candidate that its windows find random; null if there is none."""
+    """Start and end of the part of a candidate that its windows find random; null if there is none.
+
+    What is carried from character to character is small, so time grows with the candidate's length only.
+    """
     letters = F.split(candidate, "")
-    codes = F.transform(letters, lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    weight = F.expr(f"transform(sequence(0, {WINDOW}), n -> if(n = 0, 0d, n * log2(n)))")
+    weights = F.expr(f"transform(sequence(0, {WINDOW}), n -> if(n = 0, 0d, n * log2(n)))")
+    none = F.lit(None).cast("int")
 
     def limit(window: Column) -> Column:
         return F.coalesce(*(F.when(window.rlike(pattern), bits) for pattern, bits in MIN_BITS.items()), F.lit(WORD_BITS))
 
-    def slide(s: Column, i: Column) -> Column:
-        enters, leaves = s["codes"][i], F.when(i >= WINDOW, F.get(s["codes"], i - WINDOW)).otherwise(-1)
-        left = F.when(leaves < 0, s["sum"]).otherwise(
-            s["sum"] - s["weight"][F.get(s["counts"], leaves)] + s["weight"][F.get(s["counts"], leaves) - 1])
-        before = s["counts"][enters] - (enters == leaves).cast("int")
-        total = left - s["weight"][before] + s["weight"][before + 1]
-        counts = F.transform(s["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int"))
-        bits = F.log2(F.lit(WINDOW)) - total / WINDOW
-        window = F.array_join(F.slice(s["letters"], i - WINDOW + 2, WINDOW), "")
-        found = (i >= WINDOW - 1) & (bits >= min(MIN_BITS.values())) & (bits >= limit(window))
-        return F.struct(s["codes"].alias("codes"), s["weight"].alias("weight"), s["letters"].alias("letters"),
-                        counts.alias("counts"), total.alias("sum"),
-                        F.when(found, F.coalesce(s["start"], i - WINDOW + 1)).otherwise(s["start"]).alias("start"),
-                        F.when(found, i + 1).otherwise(s["end"]).alias("end"))
-
-    none = F.lit(None).cast("int")
-    state = F.struct(codes.alias("codes"), weight.alias("weight"), letters.alias("letters"),
-                     F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"),
-                     none.alias("start"), none.alias("end"))
+    def slid(letters: Column, codes: Column, weight: Column) -> Column:
+        def slide(s: Column, i: Column) -> Column:
+            enters, leaves = codes[i], F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
+            left = F.when(leaves < 0, s["sum"]).otherwise(
+                s["sum"] - weight[F.get(s["counts"], leaves)] + weight[F.get(s["counts"], leaves) - 1])
+            before = s["counts"][enters] - (enters == leaves).cast("int")
+            total = left - weight[before] + weight[before + 1]
+            counts = F.transform(s["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int"))
+            bits = F.log2(F.lit(WINDOW)) - total / WINDOW
+            window = F.array_join(F.slice(letters, i - WINDOW + 2, WINDOW), "")
+            found = (i >= WINDOW - 1) & (bits >= min(MIN_BITS.values())) & (bits >= limit(window))
+            return F.struct(counts.alias("counts"), total.alias("sum"),
+                            F.when(found, F.coalesce(s["start"], i - WINDOW + 1)).otherwise(s["start"]).alias("start"),
+                            F.when(found, i + 1).otherwise(s["end"]).alias("end"))
+
+        state = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"),
+                         none.alias("start"), none.alias("end"))
+        return F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), state, slide, widened)
 
     def widened(s: Column) -> Column:
         before = F.regexp_extract(F.substring(candidate, F.lit(1), s["start"]), "[^/_-]*$", 0)
@@ -104,7 +126,11 @@ def _random_part(candidate: Column) -> Column:
         return F.when(s["start"].isNotNull(), F.struct((s["start"] - F.length(before)).alias("start"),
                                                        (s["end"] + F.length(after)).alias("end")))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), state, slide, widened)
+    def coded(letters: Column) -> Column:
+        codes = F.transform(letters, lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+        return given(codes, lambda codes: given(weights, lambda weight: slid(letters, codes, weight)))
+
+    return given(letters, coded)
 
 
 def _random_strings(text: Column, allowed: tuple[str, ...]) -> Column:
@@ -163,6 +189,6 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
     return found.select(
-        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in FORMS),
         F.sha2(places(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
-        places(F.col("found")).alias("spans"))
+        places(F.col("found")).alias("spans"), count("random").alias("n_random"))
