@@ -33,6 +33,16 @@ def test_same_as_the_library(library):
         assert own.decode(ids) == library.decode(ids), text
 
 
+def test_long_texts_without_and_with_many_spaces(library):
+    with open(FILE, "rb") as f:
+        own = PieceTokenizer(f.read())
+    rng = random.Random(10)
+    long = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz,.=漢") for _ in range(500_000))
+    indented = "".join(" " * rng.randint(0, 40) + rng.choice(["the", "x", "1", "漢", "\n", "def", "ing"]) for _ in range(20_000))
+    for text in (long, indented, " " * 300_000, "a" * 300_000):
+        assert own.encode(text) == library.encode(text), text[:40]
+
+
 def test_documents(spark, library):
     rows = [(n, t, "x") for n, t in enumerate([None, *texts()[:200]])]
     found = round_trip(spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens string"), FILE).collect()

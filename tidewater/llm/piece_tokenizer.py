@@ -4,8 +4,9 @@ Merge-type encoding joins the best-scored neighbouring pieces again and again.
 The same pieces can be found from left to right: an Aho-Corasick automaton lists
 the pieces that start at each place, the longest is tried first, and it may
 follow another piece only if merging the two afresh keeps them apart.  Where no
-piece fits, the last one is taken back and the place is struck from a bit field,
-so that it is never tried again.
+piece fits, the last one is taken back and the place is struck from a field of
+flags, so that it is never tried again.  Time grows in proportion to a text's
+length, also where it has no spaces.
 
 Spaces are written as U+2581, and a text starts with one.  No piece holds that
 sign after another character, or a line feed, so text falls into chunks that are
@@ -93,13 +94,11 @@ class PieceTokenizer:
         return self._apart[pair]
 
     def _chunk(self, chunk: str) -> list[int]:
-        if SPACE * 2 in chunk:  # runs of spaces have equal scores, which only merging in order resolves
-            return [i for p in self.merge(chunk) for i in self._ids(p)]
         fits: list[list[tuple[int, int]]] = [[] for _ in chunk]  # by start, from short to long
         for end, piece in self._automaton.iter(chunk):
             fits[end + 1 - piece[0]].append(piece)
         size, at, found = len(chunk), 0, []  # found: start, choice and id of each piece; id -1 for bytes
-        open_places = (1 << size + 1) - 1
+        open_places = bytearray(b"\1") * (size + 1)
         choice = len(fits[0]) - 1
         while at < size:
             if not fits[at]:
@@ -110,7 +109,7 @@ class PieceTokenizer:
             last = found[-1][2] if found else -1
             while choice >= 0:
                 length, piece = fits[at][choice]
-                if open_places >> at + length & 1 and (last < 0 or self._stay_apart(last, piece)):
+                if open_places[at + length] and (last < 0 or self._stay_apart(last, piece)):
                     break
                 choice -= 1
             if choice >= 0:
@@ -118,7 +117,7 @@ class PieceTokenizer:
                 at += length
                 choice = len(fits[at]) - 1 if at < size else 0
             else:
-                open_places &= ~(1 << at)
+                open_places[at] = 0
                 at, choice, _ = found.pop()
                 choice -= 1
         return [i for start, _, piece in found for i in ((piece,) if piece >= 0 else self._ids(chunk[start]))]
