@@ -44,6 +44,24 @@ def test_forest_and_blocks(spark, monkeypatch):
     assert sum(f[1] for f in found.values()) >= 0.9 * sum(e[1] for e in expected.values())
 
 
+def test_each_length_has_its_own_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAF", 60)
+    rng, rows, expected = np.random.default_rng(6), [], {}
+    for width, n in ((16, 600), (24, 300), (3, 7), (1, 4)):
+        centres = rng.normal(size=(n // 3 + 1, width))
+        vectors = (centres[rng.integers(len(centres), size=n)] + rng.normal(size=(n, width)) * 0.05).astype(np.float32)
+        unit = vectors / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+        links = (unit @ unit.T >= 0.95).sum(1) - 1
+        expected |= {len(rows) + i: int(k) for i, k in enumerate(links)}
+        rows += [(len(rows) + i, v) for i, v in enumerate(vectors.tolist())]
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
+    assert found.keys() == expected.keys() and all(found[i] <= expected[i] for i in found)
+    assert all(found[i] == expected[i] for i in range(900, 911))  # too few to be split
+    for first, end in ((0, 600), (600, 900)):
+        assert sum(found[i] for i in range(first, end)) >= 0.95 * sum(expected[i] for i in range(first, end)) > 0
+
+
 def test_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "LEAF", 100)
     rng = np.random.default_rng(5)

@@ -11,9 +11,9 @@ counted in the first one only, and each leaf returns counts and components, not
 pairs.  A leaf that outgrows one task is cut into blocks, and every two blocks
 are compared.
 
-Equal vectors are merged first and link with each other.  A vector that is null,
-zero, holds null or non-finite components or has another length than most links
-with nothing.  Rows that share a ``vec_id`` count as one vector with several
+Equal vectors are merged first and link with each other.  Vectors with different
+numbers of components never link, so each length has a forest of its own.  A vector
+that is null, zero or holds null or non-finite components links with nothing.  Rows that share a ``vec_id`` count as one vector with several
 directions.
 """
 
@@ -54,7 +54,7 @@ class Forest:
         band = np.sqrt(max(2 - 2 * min_cosine, 0)) / 2
         rng = np.random.default_rng(seed)
         trees = []
-        for _ in range(TREES):
+        for _ in range(TREES if depth else 1):  # without splits, all trees are the same
             levels, node, rows = [], np.zeros(len(sample), int), np.arange(len(sample))
             for level in range(depth):
                 directions = rng.normal(size=(2**level, sample.shape[1]))
@@ -88,6 +88,16 @@ class Forest:
         return row[order], leaf[order]
 
 
+def fit_forests(sample: list[np.ndarray], total: int, min_cosine: float) -> dict[int, Forest]:
+    """A forest for each length of vector in a sample of ``total`` vectors."""
+    forests = {}
+    for width in {len(v) for v in sample}:
+        own = np.array([v for v in sample if len(v) == width])
+        wanted = ceil(log2(total * len(own) / len(sample) / LEAF))
+        forests[width] = Forest.fit(own, max(0, min(wanted, int(log2(len(own) / LEAST_PER_LEAF)))), min_cosine)
+    return forests
+
+
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
     """``id`` and ``unit``, the direction in double precision, of every usable vector."""
     values = F.col("embedding")
@@ -160,37 +170,35 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> Data
     units = cut_lineage(_unit_vectors(vectors.select("vec_id", "embedding")))
     classes = units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("unit").toArrow()["unit"]
-    lengths = np.array([len(u) for u in sample], int)
-    width = int(np.bincount(lengths).argmax()) if len(lengths) else 1
-    fitted = np.array([u.as_py() for u, n in zip(sample, lengths) if n == width]).reshape(-1, width)
-    total = max(classes.count(), 1)
-    depth = max(0, min(ceil(log2(total / LEAF)), int(log2(max(len(fitted), 1) / LEAST_PER_LEAF)) if len(fitted) else 0))
-    forest = Forest.fit(fitted, depth, min_cosine)
+    forests = fit_forests([u.values.to_numpy() for u in sample], classes.count(), min_cosine)
+    unsplit = Forest([[]])  # for lengths too rare to be in the sample
 
     def led(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                row, leaf = forest.leaves(_matrix(pa.chunked_array([batch.column(1)])))
-                bounds = np.searchsorted(row, np.arange(len(batch) + 1))
+            widths = pc.list_value_length(batch.column(1))
+            for width in pc.unique(widths).to_pylist():
+                own = batch.filter(pc.equal(widths, width))
+                row, leaf = forests.get(width, unsplit).leaves(_matrix(pa.chunked_array([own.column(1)])))
+                bounds = np.searchsorted(row, np.arange(len(own) + 1))
                 leaves = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(leaf))
-                yield pa.RecordBatch.from_arrays([*batch.columns, leaves], ["id", "unit", "copies", "leaves"])
+                yield pa.RecordBatch.from_arrays([*own.columns, leaves], ["id", "unit", "copies", "leaves"])
 
-    placed = cut_lineage(classes.where(F.size("unit") == width).select("id", "unit", "copies")
+    placed = cut_lineage(classes.select("id", "unit", "copies")
                          .mapInArrow(led, "id bigint, unit array<double>, copies bigint, leaves array<bigint>"))
-    members = placed.select("*", F.explode("leaves").alias("leaf"))
-    blocks = members.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = members.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    members = placed.select("*", F.size("unit").alias("width"), F.explode("leaves").alias("leaf"))
+    blocks = members.groupBy("width", "leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = members.join(blocks, ["width", "leaf"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     members = (members.withColumn("other", other)
                .withColumn("a", F.least("block", "other")).withColumn("b", F.greatest("block", "other")))
 
     def compared(key: tuple, table: pa.Table) -> pa.Table:
-        leaf, a, b = (k.as_py() for k in key)
+        _, leaf, a, b = (k.as_py() for k in key)
         block = np.asarray(table["block"])
         return _compare(leaf, table.filter(pa.array(block == a)), table.filter(pa.array(block == b)), a == b, min_cosine)
 
-    found = cut_lineage(members.select("leaf", "a", "b", "block", "id", "unit", "copies", "leaves")
-                        .groupBy("leaf", "a", "b").applyInArrow(compared, "id bigint, links bigint, hub bigint"))
+    found = cut_lineage(members.select("width", "leaf", "a", "b", "block", "id", "unit", "copies", "leaves")
+                        .groupBy("width", "leaf", "a", "b").applyInArrow(compared, "id bigint, links bigint, hub bigint"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     of_class = units.join(classes.withColumnRenamed("id", "class"), "unit")
     groups = link_components(found.select(F.col("id").alias("a"), F.col("hub").alias("b"))
