@@ -1,6 +1,6 @@
 """Toxicity of texts: a linear classifier over character n-grams, scaled by naive Bayes ratios.
 
-A text is described by which n-grams of its bytes occur, without regard to the
+A text is described by which n-grams of its characters occur, without regard to the
 case of A-Z, each hashed to one of a fixed number of buckets.  Over labelled
 texts, the logarithm of how much likelier a bucket is in toxic than in other
 texts becomes its scale.  A logistic regression over the scaled features then
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.labelled import held_out, labelled_sample
-from tidewater.llm.textscan import TextSlice, text_slices
+from tidewater.llm.textscan import FIRST_BYTE, TextSlice, text_slices
 from tidewater.sources.tables import table_path
 
 ORDERS = (4, 6)
@@ -33,11 +33,14 @@ SAMPLE = 1500  # labelled documents of each class that the model is fitted on
 def present_grams(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """Text and bucket of every n-gram bucket that occurs in a text, each pair once."""
     hashes, keys = texts.hasher(ignore_case=True), []
-    text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(texts.bounds))
+    characters = np.flatnonzero(FIRST_BYTE[texts.data])
+    text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(texts.bounds))[characters]
+    edges = np.append(characters, len(texts.data))
     for n in ORDERS:
-        starts = np.arange(max(len(texts.data) - n + 1, 0))
-        starts = starts[text[:len(starts)] == text[len(text) - len(starts):]]
-        keys.append(text[starts] << np.uint64(BUCKET_BITS) | hashes(starts, starts + n) >> np.uint64(64 - BUCKET_BITS))
+        first = np.arange(max(len(characters) - n + 1, 0))
+        first = first[text[first] == text[first + n - 1]]
+        grams = hashes(edges[first], edges[first + n])
+        keys.append(text[first] << np.uint64(BUCKET_BITS) | grams >> np.uint64(64 - BUCKET_BITS))
     pairs = np.sort(np.concatenate(keys))
     pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
     return (pairs >> np.uint64(BUCKET_BITS)).astype(np.int64), (pairs & np.uint64(2**BUCKET_BITS - 1)).astype(np.int64)
