@@ -2,9 +2,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import quality_crf, toxicity
 from tidewater.llm.quality_crf import MEASURES, LineChain
+from tidewater.llm.textscan import text_slices
 
 
 def made_up(n=800):
@@ -63,3 +65,33 @@ def test_chances_match_all_labellings():
             for i, j in zip(ys, ys[1:]):
                 expected_pairs[i, j] += w
     assert np.allclose(chances, expected) and np.allclose(pairs, expected_pairs)
+
+
+def test_long_texts_are_learned_from_in_runs():
+    first, good = quality_crf.cut_into_runs(np.array([0, 3, 3, 403, 604]), np.array([True, False, False, True]))
+    assert first.tolist() == [0, 3, 203, 403, 603, 604] and good.tolist() == [True, False, False, True, True]
+    rng = np.random.default_rng(2)
+    bounds = np.array([0, 40_000, 40_005, 80_000])  # two texts of 40,000 lines: their label shows in the first measure
+    measures = rng.random((80_000, MEASURES))
+    measures[40_000:, 0] -= 1
+    chain = quality_crf.fit(measures, bounds, np.array([True, False, False]), steps=60)
+    chances = chain.chances(quality_crf.with_neighbours(measures[39_900:40_100], np.array([0, 100, 200])), np.array([0, 100, 200]))[0]
+    assert (chances[:100] > 0.5).all() and (chances[100:] < 0.5).all()
+
+
+def test_grams_are_of_characters():
+    def grams(texts):
+        found = [set() for _ in texts]
+        for part in text_slices(pa.array(texts)):
+            for text, bucket in zip(*toxicity.present_grams(part)):
+                found[part.first_row + text].add(int(bucket))
+        return found
+
+    texts = ["", "abc", "über", "Straße 漢字かな", "🙂🙂🙂", "aaaaaaaa", "ABCD", "abcd", None, "né" * 9]
+    alone = {}
+    for n in toxicity.ORDERS:
+        for gram in {(t or "")[i:i + n] for t in texts for i in range(len(t or "") - n + 1)}:
+            alone[gram] = grams([gram])[0]
+    expected = [set().union(*(alone[(t or "")[i:i + n]] for n in toxicity.ORDERS for i in range(len(t or "") - n + 1))) for t in texts]
+    assert grams(texts) == expected
+    assert [len(g) for g in expected[:8]] == [0, 0, 1, 8 + 6, 0, 2, 1, 1] and expected[6] == expected[7]

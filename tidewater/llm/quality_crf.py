@@ -7,8 +7,8 @@ each line's chance to be good; weighted by the lines' lengths, these chances
 average to the document's score.
 
 Labels exist for documents only, so in learning every line has its document's
-label.  The model is fitted on a bounded sample of labelled documents and scores
-whole texts.  Null texts count as empty, and a text without a word scores 0.
+label.  The model is fitted on a bounded sample of labelled documents, long ones cut
+into runs of lines that are learned from side by side, and scores whole texts.  Null texts count as empty, and a text without a word scores 0.
 Without examples of both classes, any text with a word scores 0.5.
 """
 
@@ -26,6 +26,7 @@ from tidewater.llm.textscan import SPACE, Lines, TextSlice, Words, byte_class, t
 from tidewater.sources.tables import table_path
 
 SAMPLE = 1500  # labelled documents of each class that the model is fitted on
+RUN = 200  # lines in a row that learning treats as one chain
 MEASURES = 9
 KINDS = {
     "upper": byte_class(bytes(range(65, 91))), "digits": byte_class(b"0123456789"), "separators": byte_class(b"|>\\"),
@@ -97,6 +98,13 @@ class LineChain:
         return np.bincount(text, good * length, len(texts)) / np.maximum(np.bincount(text, length, len(texts)), 1)
 
 
+def cut_into_runs(first: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of at most ``RUN`` lines begin, given where the texts do, and each run's label."""
+    runs = -(-np.diff(first) // RUN)
+    nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+    return np.append(np.repeat(first[:-1], runs) + nth * RUN, first[-1]), np.repeat(good, runs)
+
+
 def fit(measures: np.ndarray, first: np.ndarray, good: np.ndarray, steps: int = 300, rate: float = 0.1,
         decay: float = 1e-4) -> LineChain:
     """The chain that makes the texts' labels likeliest; ``good`` has one for each text."""
@@ -104,6 +112,7 @@ def fit(measures: np.ndarray, first: np.ndarray, good: np.ndarray, steps: int =
     if not len(measures) or good.all() or not good.any():
         return chain
     features = with_neighbours(measures, first)
+    first, good = cut_into_runs(first, good)
     counts = np.diff(first)
     label = np.repeat(good, counts)
     inner = np.maximum(counts - 1, 0)
