@@ -54,8 +54,8 @@ class LineRules:
 
 
 MEASURES = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
-            "n_repeat_words": pa.int64(), "n_lines": pa.int64(), "n_failed_lines": pa.int64(),
-            "base_failed": pa.bool_(), "kept": pa.bool_()}
+            "n_repeat_words": pa.int64(), "base_failed": pa.bool_(), "kept": pa.bool_(),
+            "n_lines": pa.int64(), "n_failed_lines": pa.int64()}
 
 
 def _repeated_words(words: Words, size: int) -> np.ndarray:
