@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import analytics, assessments, captures, status
 from tidewater.streaming import captures as scap
 from tidewater.streaming import status as sstat
+from tidewater.streaming.runs import run_available
 from oracle import rows_of_spark
 
 DIMENSIONS = ["fishing_areas", "species", "species_synonyms", "species_groups", "group_overrides",
@@ -68,3 +69,20 @@ def test_assessment_stream_matches_batch(spark, odd, scratch):
     landing(spark, odd, data, "assessments", "current_year", 3)
     got = sstat.assessment_stream_status_summary(spark, data, state)
     same(got, status.status_summary_all_areas(spark, odd))
+
+
+def batches(spark, path):
+    return spark.read.parquet(path).select("batch_id").distinct().count()
+
+
+def test_capture_stream_takes_a_backlog_of_files_in_one_batch(spark, odd, scratch):
+    data = f"{scratch}/data"
+    copy_tables(spark, odd, data, DIMENSIONS)
+    landing(spark, odd, data, "catch_records", "line_no", 3)
+    landing(spark, odd, data, "catch_records", "line_no", 1)  # these lines land a second time
+    once, many = f"{scratch}/once", f"{scratch}/many"
+    got = scap.capture_stream_load(spark, data, once)
+    run_available(scap.start_capture_stream(spark, data, many, batch_size=1))
+    assert batches(spark, f"{once}/facts") == 1
+    assert batches(spark, f"{many}/lines") > 1
+    same(got, scap.capture_stream_load(spark, data, many))

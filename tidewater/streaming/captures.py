@@ -2,8 +2,8 @@
 
 Capture lines are read as a stream of Parquet files in arrival order.  Each
 micro-batch drops the lines whose (file, line) key an earlier batch already
-took, records its own keys, resolves the new lines exactly as the batch load
-does and appends them to the capture fact under its batch id.  The same
+took, stores the new ones, resolves them exactly as the batch load does and
+appends them to the capture fact under its batch id.  The same
 first-arrival lines feed a running audit of unresolved species codes.
 """
 
@@ -19,19 +19,16 @@ from ..operators.joins import broadcast_checked
 from ..operators.lookups import code_lookup
 from ..plans.captures import resolve_capture_lines, stage_capture_lines
 from ..sources.tables import Warehouse, table_path
-from .runs import first_arrivals, read_stream, run_available, state_folder, write_batch
+from .runs import BATCH_SIZE, read_stream, run_available, stage_first_arrivals, state_folder, write_batch
 
 
-def start_capture_stream(spark: SparkSession, data_dir: str, state: str, max_files_per_trigger: int = 1):
+def start_capture_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = BATCH_SIZE):
     """The capture stream writer: facts, parse audit and unknown-code deltas per batch."""
     wh = Warehouse(spark, data_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lookup = code_lookup(wh.species, wh.species_synonyms)
-        new = first_arrivals(spark, batch, batch_id, f"{state}/seen")
-        new = new.persist()
-        write_batch(new.select("bucket", "file_name", "line_no"), f"{state}/seen", batch_id, ("bucket",))
-        lines = new.drop("bucket")
+        lines = stage_first_arrivals(spark, batch, batch_id, state)
         write_batch(resolve_capture_lines(lines, wh.fishing_areas, lookup), f"{state}/facts", batch_id)
         staged = stage_capture_lines(lines)
         write_batch(staged.agg(F.count_if(F.col("year").isNull()).alias("bad_periods"),
@@ -41,9 +38,8 @@ def start_capture_stream(spark: SparkSession, data_dir: str, state: str, max_fil
         per_code = lines.groupBy("species_code").agg(F.count(F.lit(1)).alias("rows"))
         unknown = per_code.join(keys, match_key(per_code["species_code"]) == keys["_k"], "left_anti")
         write_batch(unknown, f"{state}/unknown_codes", batch_id)
-        new.unpersist()
 
-    stream = read_stream(spark, table_path(data_dir, "catch_records"), max_files_per_trigger)
+    stream = read_stream(spark, table_path(data_dir, "catch_records"), batch_size)
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/checkpoint")
 
 

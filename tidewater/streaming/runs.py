@@ -17,9 +17,11 @@ from pyspark.sql.types import LongType
 
 from ..session import shared_folder
 
-# Number of hash buckets that spread staged line keys, so that checking a
-# batch against earlier batches reads only the buckets of the batch's files.
+# Bytes of input of one batch. Each batch costs several jobs, however small it is, so a backlog of
+# many small files is taken in few batches.
+BATCH_SIZE = 1 << 30
 KEY_BUCKETS = 256
+SEEN_SCHEMA = "file_name string, block bigint, taken bigint, batch_id bigint"
 
 
 def state_folder(spark: SparkSession, stream: str, source_root: str) -> str:
@@ -33,9 +35,10 @@ def source_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The Parquet files of ``path`` as a stream; a batch takes files of up to ``batch_size`` bytes, and at least one."""
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
             .parquet(source_glob(path)))
 
 
@@ -46,12 +49,39 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write one batch's rows under ``batch_id`` partitions, replacing a replayed batch."""
+    """Write one batch's rows under its ``batch_id`` partition, replacing a replayed batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*extra_partitions, "batch_id").parquet(path))
 
 
+def stage_first_arrivals(spark: SparkSession, lines: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Store the lines of this batch that arrived in no earlier batch, each (file, line) once; returns them.
+
+    They are kept under ``state/lines``.  Which lines were taken is kept under ``state/seen``,
+    as one row per batch and block of 64 line numbers with a bit for each line.  So a batch
+    is checked against few rows, and its lines are shuffled once.
+    """
+    bit = F.expr("shiftleft(1L, cast(line_no & 63 AS int))")
+    new = (lines.withColumn("block", F.shiftright("line_no", 6)).repartition("file_name", "block")
+           .dropDuplicates(["file_name", "block", "line_no"]))
+    if exists(spark, f"{state}/seen"):
+        seen = (spark.read.schema(SEEN_SCHEMA).parquet(f"{state}/seen").where(F.col("batch_id") < batch_id)
+                .groupBy("file_name", "block").agg(F.bit_or("taken").alias("taken")))
+        new = (new.join(seen, ["file_name", "block"], "left")
+               .where(F.coalesce(F.col("taken").bitwiseAND(bit), F.lit(0)) == 0))
+    write_batch(new.select(*lines.columns), f"{state}/lines", batch_id)
+    staged = staged_lines(spark, lines, state).where(F.col("batch_id") == batch_id).drop("batch_id")
+    write_batch(staged.groupBy("file_name", F.shiftright("line_no", 6).alias("block")).agg(F.bit_or(bit).alias("taken")),
+                f"{state}/seen", batch_id)
+    return staged
+
+
+def staged_lines(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
+    """All lines stored by :func:`stage_first_arrivals`, in the columns of ``lines``, with their ``batch_id``."""
+    return spark.read.schema(f"{lines.schema.toDDL()}, batch_id bigint").parquet(f"{state}/lines")
+
+
 def key_bucket(file_name: str = "file_name"):
     return F.pmod(F.xxhash64(F.col(file_name)), F.lit(KEY_BUCKETS))
 

@@ -23,7 +23,7 @@ from ..sources.tables import Warehouse, table_path
 from .runs import exists, first_arrivals, read_stream, run_available, state_folder, write_batch
 
 
-def start_current_status_stream(spark: SparkSession, data_dir: str, state: str, max_files_per_trigger: int = 1):
+def start_current_status_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = 1):
     wh = Warehouse(spark, data_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ def start_current_status_stream(spark: SparkSession, data_dir: str, state: str,
          .partitionBy("source_key").parquet(f"{state}/current"))
         touched.unpersist()
 
-    stream = read_stream(spark, table_path(data_dir, "landed_lines"), max_files_per_trigger)
+    stream = read_stream(spark, table_path(data_dir, "landed_lines"), batch_size)
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/checkpoint")
 
 
@@ -66,8 +66,8 @@ def load_schema_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_status(lines, wh.fishing_areas, lookup, wh.status_codes)
 
 
-def start_assessment_stream(spark: SparkSession, data_dir: str, state: str, max_files_per_trigger: int = 1):
-    rows = read_stream(spark, table_path(data_dir, "assessments"), max_files_per_trigger)
+def start_assessment_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = 1):
+    rows = read_stream(spark, table_path(data_dir, "assessments"), batch_size)
     counted = st.counted_rows(st.history_rows(rows)).where(F.col("area_id").isNotNull())
     totals = st.partial_sums(counted, ["area_id"])
 
