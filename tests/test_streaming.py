@@ -86,3 +86,5 @@ def test_capture_stream_takes_a_backlog_of_files_in_one_batch(spark, odd, scratc
     assert batches(spark, f"{once}/facts") == 1
     assert batches(spark, f"{many}/lines") > 1
     same(got, scap.capture_stream_load(spark, data, many))
+    assert batches(spark, f"{once}/unknown_codes") == 1
+    same(scap.capture_stream_unknown_codes(spark, data, once), scap.capture_stream_unknown_codes(spark, data, many))
