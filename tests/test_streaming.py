@@ -88,3 +88,24 @@ def test_capture_stream_takes_a_backlog_of_files_in_one_batch(spark, odd, scratc
     same(got, scap.capture_stream_load(spark, data, many))
     assert batches(spark, f"{once}/unknown_codes") == 1
     same(scap.capture_stream_unknown_codes(spark, data, once), scap.capture_stream_unknown_codes(spark, data, many))
+
+
+def test_current_status_stream_reloads_sources_that_arrive_in_parts(spark, odd, scratch):
+    data, state = f"{scratch}/data", f"{scratch}/state"
+    copy_tables(spark, odd, data, DIMENSIONS)
+    landing(spark, odd, data, "landed_lines", "line_no", 3)
+    run_available(sstat.start_current_status_stream(spark, data, state, batch_size=1))
+    assert batches(spark, f"{state}/current") > 1
+    same(sstat.current_status_stream_load(spark, data, state), assessments.load_current_status(spark, odd))
+
+
+def test_current_status_stream_stores_many_sources_in_few_files(spark, odd, scratch):
+    data, state = f"{scratch}/data", f"{scratch}/state"
+    copy_tables(spark, odd, data, DIMENSIONS)
+    lines = spark.read.parquet(f"{odd}/landed_lines.parquet").where(F.col("file_name").startswith("status/"))
+    copies = spark.range(40).select(F.concat(F.lit("status/copy"), "id", F.lit("/")).alias("folder"))
+    more = lines.crossJoin(copies).withColumn("file_name", F.replace("file_name", F.lit("status/"), F.col("folder")))
+    more.drop("folder").write.parquet(f"{data}/landed_lines.parquet")
+    got = sstat.current_status_stream_load(spark, data, state)
+    same(got, assessments.load_current_status(spark, data))
+    assert len(got.inputFiles()) < got.select("file_name").distinct().count()

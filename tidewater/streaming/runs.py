@@ -13,14 +13,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ..session import shared_folder
 
 # Bytes of input of one batch. Each batch costs several jobs, however small it is, so a backlog of
 # many small files is taken in few batches.
 BATCH_SIZE = 1 << 30
-KEY_BUCKETS = 256
 SEEN_SCHEMA = "file_name string, block bigint, taken bigint, batch_id bigint"
 
 
@@ -48,11 +46,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows under its ``batch_id`` partition, replacing a replayed batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*extra_partitions, "batch_id").parquet(path))
+     .partitionBy("batch_id").parquet(path))
 
 
 def stage_first_arrivals(spark: SparkSession, lines: DataFrame, batch_id: int, state: str) -> DataFrame:
@@ -82,27 +80,6 @@ def staged_lines(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame
     return spark.read.schema(f"{lines.schema.toDDL()}, batch_id bigint").parquet(f"{state}/lines")
 
 
-def key_bucket(file_name: str = "file_name"):
-    return F.pmod(F.xxhash64(F.col(file_name)), F.lit(KEY_BUCKETS))
-
-
-def first_arrivals(spark: SparkSession, lines: DataFrame, batch_id: int, seen_path: str,
-                   keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Lines of this batch whose keys arrived in no earlier batch, each key once.
-
-    The keys of every batch are kept under ``seen_path``, bucketed by file;
-    the batch's buckets are pushed into the scan so only they are read.
-    """
-    batch = lines.dropDuplicates(list(keys)).withColumn("bucket", key_bucket())
-    if exists(spark, seen_path):
-        schema = batch.select("bucket", *keys).schema.add("batch_id", LongType())
-        seen = spark.read.schema(schema).parquet(seen_path).where(F.col("batch_id") < batch_id)
-        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        seen = seen.where(F.col("bucket").isin(buckets)).select("bucket", *keys)
-        batch = batch.join(seen, ["bucket", *keys], "left_anti")
-    return batch
-
-
 def run_available(query_writer) -> None:
     """Run a stream over everything available now, then stop."""
     query = query_writer.trigger(availableNow=True).start()

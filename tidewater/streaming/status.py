@@ -1,8 +1,8 @@
 """Continuous status loads: current-status sources as they land, and running status shares.
 
 Current-status lines are staged per batch; every source touched by a batch
-is reloaded from all of its staged lines and replaces its earlier rows, so
-the current set always equals a full reload of the sources seen so far.
+is reloaded from all of its staged lines.  Of each source, the rows of its newest
+load count, so the current set always equals a full reload of the sources seen so far.
 Assessment rows feed a streaming aggregate of integer weight sums per area,
 kept in the stream's state store, from which the shares are computed.
 """
@@ -13,38 +13,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from ..operators.joins import broadcast_checked
 from ..operators.lookups import regrouped_name_lookup
 from ..plans import status as st
 from ..plans.assessments import resolve_status, status_lines
 from ..sources.landed import lines_of_kind
 from ..sources.tables import Warehouse, table_path
-from .runs import exists, first_arrivals, read_stream, run_available, state_folder, write_batch
+from .runs import (BATCH_SIZE, SEEN_SCHEMA, exists, read_stream, run_available, stage_first_arrivals, staged_lines,
+                   state_folder, write_batch)
 
 
-def start_current_status_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = 1):
+def start_current_status_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = BATCH_SIZE):
     wh = Warehouse(spark, data_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        status_batch = lines_of_kind(batch, "status")
-        new = first_arrivals(spark, status_batch, batch_id, f"{state}/lines")
-        write_batch(new, f"{state}/lines", batch_id, ("bucket",))
-        touched = new.select("file_name", "bucket").distinct().persist()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            touched.unpersist()
-            return
-        staged = spark.read.schema(new.schema.add("batch_id", LongType())).parquet(f"{state}/lines").where((F.col("batch_id") <= batch_id)
-                                                            & F.col("bucket").isin(buckets))
-        staged = (staged.join(F.broadcast(touched.select("file_name")), "file_name", "left_semi")
-                  .dropDuplicates(["file_name", "line_no"]).drop("bucket", "batch_id"))
+        new = stage_first_arrivals(spark, lines_of_kind(batch, "status"), batch_id, state)
+        touched = broadcast_checked(new.select("file_name").distinct())
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{state}/seen").where(F.col("batch_id") <= batch_id)
+        batches = [r["batch_id"] for r in
+                   seen.join(touched, "file_name", "left_semi").select("batch_id").distinct().collect()]
+        lines = (staged_lines(spark, batch, state).where(F.col("batch_id").isin(batches)).drop("batch_id")
+                 .join(touched, "file_name", "left_semi"))
         lookup = regrouped_name_lookup(wh.species, wh.species_synonyms, wh.group_overrides)
-        rows = resolve_status(status_lines(staged, wh.species_groups), wh.fishing_areas, lookup, wh.status_codes)
-        (rows.withColumn("source_key", F.xxhash64("file_name"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_key").parquet(f"{state}/current"))
-        touched.unpersist()
+        rows = resolve_status(status_lines(lines, wh.species_groups), wh.fishing_areas, lookup, wh.status_codes)
+        write_batch(rows, f"{state}/current", batch_id)
 
     stream = read_stream(spark, table_path(data_dir, "landed_lines"), batch_size)
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/checkpoint")
@@ -54,16 +47,14 @@ def current_status_stream_load(spark: SparkSession, data_dir: str, state: str |
     """The current assessment set kept equal to a full reload of the status sources seen."""
     state = state or state_folder(spark, "current_status", os.path.abspath(data_dir))
     run_available(start_current_status_stream(spark, data_dir, state))
-    if not exists(spark, f"{state}/current"):
-        return load_schema_only(spark, data_dir)
-    return spark.read.parquet(f"{state}/current").drop("source_key")
-
-
-def load_schema_only(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
-    lookup = regrouped_name_lookup(wh.species, wh.species_synonyms, wh.group_overrides)
-    lines = status_lines(wh.landed_lines.where(F.lit(False)), wh.species_groups)
-    return resolve_status(lines, wh.fishing_areas, lookup, wh.status_codes)
+    none = resolve_status(status_lines(wh.landed_lines.where(F.lit(False)), wh.species_groups), wh.fishing_areas,
+                          regrouped_name_lookup(wh.species, wh.species_synonyms, wh.group_overrides), wh.status_codes)
+    if not exists(spark, f"{state}/current"):
+        return none
+    rows = spark.read.schema(f"{none.schema.toDDL()}, batch_id bigint").parquet(f"{state}/current")
+    newest = rows.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(broadcast_checked(newest), ["file_name", "batch_id"], "left_semi").drop("batch_id")
 
 
 def start_assessment_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = 1):
