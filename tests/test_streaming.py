@@ -109,3 +109,11 @@ def test_current_status_stream_stores_many_sources_in_few_files(spark, odd, scra
     got = sstat.current_status_stream_load(spark, data, state)
     same(got, assessments.load_current_status(spark, data))
     assert len(got.inputFiles()) < got.select("file_name").distinct().count()
+
+
+def test_assessment_stream_takes_a_backlog_of_files_in_one_batch(spark, odd, scratch):
+    data, state = f"{scratch}/data", f"{scratch}/state"
+    copy_tables(spark, odd, data, DIMENSIONS)
+    landing(spark, odd, data, "assessments", "current_year", 3)
+    sstat.assessment_stream_status_summary(spark, data, state)
+    assert spark.read.parquet(f"{state}/totals").select("v").distinct().count() == 1

@@ -57,7 +57,7 @@ def current_status_stream_load(spark: SparkSession, data_dir: str, state: str |
     return rows.join(broadcast_checked(newest), ["file_name", "batch_id"], "left_semi").drop("batch_id")
 
 
-def start_assessment_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = 1):
+def start_assessment_stream(spark: SparkSession, data_dir: str, state: str, batch_size: int = BATCH_SIZE):
     rows = read_stream(spark, table_path(data_dir, "assessments"), batch_size)
     counted = st.counted_rows(st.history_rows(rows)).where(F.col("area_id").isNotNull())
     totals = st.partial_sums(counted, ["area_id"])
