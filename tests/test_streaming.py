@@ -90,6 +90,27 @@ def test_capture_stream_takes_a_backlog_of_files_in_one_batch(spark, odd, scratc
     same(scap.capture_stream_unknown_codes(spark, data, once), scap.capture_stream_unknown_codes(spark, data, many))
 
 
+def test_capture_stream_compares_only_lines_near_repeated_ones(spark, odd, scratch):
+    data, state = f"{scratch}/data", f"{scratch}/state"
+    copy_tables(spark, odd, data, DIMENSIONS)
+    one = spark.read.parquet(f"{odd}/catch_records.parquet").limit(1).drop("file_name", "line_no", "species_code")
+
+    def land(numbers):  # made-up lines of one file with an unknown code
+        lines = spark.createDataFrame([("a.csv", n, "?!") for n in numbers],
+                                      "file_name string, line_no bigint, species_code string")
+        lines.crossJoin(one).write.mode("append").parquet(f"{data}/catch_records.parquet")
+
+    land([*range(1000), 5])
+    codes = scap.capture_stream_unknown_codes(spark, data, state)
+    assert [tuple(r) for r in codes.collect()] == [("?!", 1000)]
+    assert spark.read.parquet(f"{state}/lines").count() == 64
+    land([999, 1000, 1001, 5000])
+    codes = scap.capture_stream_unknown_codes(spark, data, state)
+    assert [tuple(r) for r in codes.collect()] == [("?!", 1003)]
+    audit = spark.read.parquet(f"{state}/parse_audit").agg(F.sum("lines")).first()[0]
+    assert audit == spark.read.parquet(f"{state}/facts").select("line_no").distinct().count() == 1003
+
+
 def test_current_status_stream_reloads_sources_that_arrive_in_parts(spark, odd, scratch):
     data, state = f"{scratch}/data", f"{scratch}/state"
     copy_tables(spark, odd, data, DIMENSIONS)

@@ -14,12 +14,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_kept, null_safe_key
 from ..session import shared_folder
 
 # Bytes of input of one batch. Each batch costs several jobs, however small it is, so a backlog of
 # many small files is taken in few batches.
 BATCH_SIZE = 1 << 30
-SEEN_SCHEMA = "file_name string, block bigint, taken bigint, batch_id bigint"
+SEEN_SCHEMA = "file_name string, block bigint, taken bigint, lines bigint, batch_id bigint"
 
 
 def state_folder(spark: SparkSession, stream: str, source_root: str) -> str:
@@ -53,30 +54,47 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def stage_first_arrivals(spark: SparkSession, lines: DataFrame, batch_id: int, state: str) -> DataFrame:
-    """Store the lines of this batch that arrived in no earlier batch, each (file, line) once; returns them.
+def first_arrivals(spark: SparkSession, lines: DataFrame, batch_id: int, state: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of this batch that arrived in no earlier batch, each (file, line) once, in two parts.
 
-    They are kept under ``state/lines``.  Which lines were taken is kept under ``state/seen``,
-    as one row per batch and block of 64 line numbers with a bit for each line.  So a batch
-    is checked against few rows, and its lines are shuffled once.
+    Which lines were taken is kept under ``state/seen``, as one row per batch and block of
+    64 line numbers with a bit for each line.  These rows tell which blocks hold a line
+    twice.  Lines of all other blocks are the first part, just as they came.  Only lines of
+    such blocks, the second part, are shuffled and compared one by one.
     """
     bit = F.expr("shiftleft(1L, cast(line_no & 63 AS int))")
-    new = (lines.withColumn("block", F.shiftright("line_no", 6)).repartition("file_name", "block")
-           .dropDuplicates(["file_name", "block", "line_no"]))
-    if exists(spark, f"{state}/seen"):
-        seen = (spark.read.schema(SEEN_SCHEMA).parquet(f"{state}/seen").where(F.col("batch_id") < batch_id)
-                .groupBy("file_name", "block").agg(F.bit_or("taken").alias("taken")))
-        new = (new.join(seen, ["file_name", "block"], "left")
-               .where(F.coalesce(F.col("taken").bitwiseAND(bit), F.lit(0)) == 0))
-    write_batch(new.select(*lines.columns), f"{state}/lines", batch_id)
-    staged = staged_lines(spark, lines, state).where(F.col("batch_id") == batch_id).drop("batch_id")
-    write_batch(staged.groupBy("file_name", F.shiftright("line_no", 6).alias("block")).agg(F.bit_or(bit).alias("taken")),
+    block = F.shiftright("line_no", 6).alias("block")
+    write_batch(lines.groupBy("file_name", block).agg(F.bit_or(bit).alias("taken"), F.count("*").alias("lines")),
                 f"{state}/seen", batch_id)
-    return staged
+    blocks = repeated_blocks(spark, batch_id, state)
+    repeated = broadcast_kept(blocks.select(null_safe_key(["file_name", "block"]).alias("_key"), "before"))
+    keyed = lines.withColumn("_key", null_safe_key(["file_name", block]))
+    again = (keyed.join(repeated, "_key").dropDuplicates(["file_name", "line_no"])
+             .where(F.coalesce(F.col("before").bitwiseAND(bit), F.lit(0)) == 0))
+    return keyed.join(repeated, "_key", "left_anti").select(*lines.columns), again.select(*lines.columns)
+
+
+def stage_first_arrivals(spark: SparkSession, lines: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Store the :func:`first_arrivals` of this batch under ``state/lines``, for later batches too; returns them."""
+    single, again = first_arrivals(spark, lines, batch_id, state)
+    write_batch(single.unionByName(again), f"{state}/lines", batch_id)
+    return staged_lines(spark, lines, state).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def repeated_blocks(spark: SparkSession, batch_id: int, state: str) -> DataFrame:
+    """Blocks of which a batch holds some line twice, or a line taken before; ``before`` has the bits of the latter."""
+    now = F.col("batch_id") == batch_id
+    blocks = (spark.read.schema(SEEN_SCHEMA).parquet(f"{state}/seen").where(F.col("batch_id") <= batch_id)
+              .groupBy("file_name", "block")
+              .agg(F.bit_or(F.when(now, F.col("taken"))).alias("taken"),
+                   F.max(F.when(now, F.col("lines"))).alias("lines"),
+                   F.coalesce(F.bit_or(F.when(~now, F.col("taken"))), F.lit(0)).alias("before")))
+    twice = (F.col("lines") > F.bit_count("taken")) | (F.col("taken").bitwiseAND(F.col("before")) != 0)
+    return blocks.where(F.col("lines").isNotNull() & F.coalesce(twice, F.lit(True)))
 
 
 def staged_lines(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
-    """All lines stored by :func:`stage_first_arrivals`, in the columns of ``lines``, with their ``batch_id``."""
+    """All lines stored under ``state/lines``, in the columns of ``lines``, with their ``batch_id``."""
     return spark.read.schema(f"{lines.schema.toDDL()}, batch_id bigint").parquet(f"{state}/lines")
 
 
